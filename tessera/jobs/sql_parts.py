@@ -37,7 +37,7 @@ tr as (
           case when regexp_full_match(z, '-?[0-9]+') then try_cast(z as bigint) end zi,
           case when regexp_full_match(x, '-?[0-9]+') then try_cast(x as bigint) end xi,
           case when regexp_full_match(y, '-?[0-9]+') then try_cast(y as bigint) end yi
-        from tile_requests) t
+        from (select distinct on (req_id) * from tile_requests) d) t
 )"""
 
 # Current catalogue record per filename: the log row of highest seq.
