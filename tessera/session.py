@@ -39,6 +39,18 @@ def build_session(master: str | None = None, app: str = "tessera",
     return builder.getOrCreate()
 
 
+def require_checkpoint_dir(spark: SparkSession) -> None:
+    """Make the session's checkpoint folder the SparkContext's, or fail clearly."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: point it at a folder every executor can reach")
+    sc.setCheckpointDir(root)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and work tables."""
     root = spark.sparkContext.getCheckpointDir()
