@@ -30,7 +30,8 @@ def catalogue_path(root: str) -> str:
 
 
 def new_run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    """Folder name for one run: sorts by creation time, unique across writers."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -76,4 +77,5 @@ def catalogue_rows(names: DataFrame, status: str, summary_status: str = "not_sum
     return names.select(
         F.col("filename"), F.lit(filetype).alias("filetype"),
         (F.col(source_col) if source_col else F.lit(None).cast("string")).alias("filesource"),
-        F.lit(status).alias("filestatus"), F.lit(summary_status).alias("summary_status"))
+        F.lit(status).cast("string").alias("filestatus"),
+        F.lit(summary_status).cast("string").alias("summary_status"))

@@ -34,6 +34,8 @@ def scratch():
 
 
 def _norm(v, digits):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -73,8 +75,8 @@ def spark_rows(df, names=None):
 
 def assert_same_rows(df, sql: str, tables_dir: str, digits: int = 6, names=None):
     names = names or df.columns
-    got = sorted((_norm(tuple(r), digits) for r in spark_rows(df, names)), key=_key)
-    want = sorted((_norm(tuple(r), digits) for r in duck_rows(sql, tables_dir, names)), key=_key)
+    got = sorted((tuple(_norm(x, digits) for x in r) for r in spark_rows(df, names)), key=_key)
+    want = sorted((tuple(_norm(x, digits) for x in r) for r in duck_rows(sql, tables_dir, names)), key=_key)
     assert len(got) == len(want), f"rows: spark {len(got)} vs duckdb {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
