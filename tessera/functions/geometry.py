@@ -57,11 +57,18 @@ def npoints_expr(geom="geom") -> Column:
 
 
 def with_box(df: DataFrame, geom: str = "geom") -> DataFrame:
-    """Add the flat box columns and ``npoints`` unless the frame already has them."""
+    """Add the flat box columns and ``npoints`` unless the frame already has them.
+
+    The finite x and y lists are built once per row (their own columns) and
+    each feeds both its min and its max.
+    """
     if all(c in df.columns for c in BOX_COLUMNS + ("npoints",)):
         return df
-    exprs = box_exprs(geom)
-    return df.withColumns({**exprs, "npoints": npoints_expr(geom)})
+    staged = df.withColumns({"_xs": finite_values(geom, "x"), "_ys": finite_values(geom, "y"),
+                             "npoints": npoints_expr(geom)})
+    return staged.withColumns({
+        "xmin": F.array_min("_xs"), "ymin": F.array_min("_ys"),
+        "xmax": F.array_max("_xs"), "ymax": F.array_max("_ys")}).drop("_xs", "_ys")
 
 
 def has_box() -> Column:
