@@ -239,3 +239,19 @@ select distinct on (fid) fid,
    or active is not null or updated_at is not null or note is not null) has_value
 from features
 """
+
+
+def lookup_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per dataset: box lookups answered, found, empty and malformed, and the share found."""
+    answers = L.lookup_boxes(read_table(spark, tables, "meta_requests"), read_features(spark, tables))
+    return L.hit_rate(answers, read_table(spark, tables, "meta_requests"))
+
+
+LOOKUP_HIT_RATE_SQL = f"""
+with a as ({FIRST_FEATURE_IN_BOX_SQL.strip()}),
+d as (select distinct on (req_id) req_id, dataset from meta_requests)
+select d.dataset, count(*) lookups, count(*) filter (where status = 'found') found,
+  count(*) filter (where status = 'none') "none", count(*) filter (where status = 'bad_box') bad_box,
+  (count(*) filter (where status = 'found')) / count(*) found_share
+from a join d using (req_id) group by d.dataset
+"""

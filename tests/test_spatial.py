@@ -19,6 +19,7 @@ from conftest import assert_same_rows, tables
     (S.lookup_features, S.FIRST_FEATURE_IN_BOX_SQL),
     (S.click_boxes, S.CLICK_BOXES_SQL),
     (S.string_attributes, S.STRING_ATTRIBUTES_SQL),
+    (S.lookup_hit_rate, S.LOOKUP_HIT_RATE_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_spatial_jobs_equal_sql(spark, job, sql, sf):

@@ -25,6 +25,7 @@ from conftest import assert_same_rows, tables
     (C.sql_set_difference, C.NAME_SET_DIFFERENCE_SQL),
     (C.sql_topk_requests, C.TOP_REQUESTED_DATASETS_SQL),
     (C.tile_request_report, C.TILE_REQUEST_REPORT_SQL),
+    (C.request_heatmap, C.REQUEST_HEATMAP_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_jobs_equal_sql(spark, job, sql, sf):
@@ -65,7 +66,7 @@ def test_catalogue_merge_in_batches_equals_fold(spark):
                log.where(F.col("seq") > cuts[1])]
     # Merge out of order and one batch twice: the result must not change.
     for b in (batches[1], batches[0], batches[2], batches[1]):
-        state = K.merge_catalogue(state, b).localCheckpoint() if False else K.merge_catalogue(state, b).cache()
+        state = K.merge_catalogue(state, b).cache()
     got = K.live_catalogue(state)
     want = K.current_records(log).where("filestatus <> 'deleted'").select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
