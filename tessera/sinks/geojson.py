@@ -34,15 +34,27 @@ def ring_is_clockwise(ring) -> Column:
     return F.when(n >= 2, twice < 0).otherwise(F.lit(False))
 
 
+def with_ring_groups(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """Add ``_grp``: for each ring, the number of clockwise rings up to it (its polygon).
+
+    Built once per row as its own column, so the grouping below never
+    re-derives ring orientation.
+    """
+    parts = F.col(geom)["parts"]
+    n = F.size(parts)
+    cw = df.withColumn("_cw", F.transform(parts, ring_is_clockwise))
+    idx = F.sequence(F.lit(0), n - 1)
+    group = F.transform(idx, lambda i: F.size(F.filter(F.slice(F.col("_cw"), 1, i + 1), lambda f: f)))
+    return cw.withColumn("_grp", F.when(n > 0, group)).drop("_cw")
+
+
 def _polygons(parts) -> Column:
-    """Rings grouped into polygons: each clockwise ring opens a new polygon."""
+    """Rings grouped into polygons by ``_grp``: each clockwise ring opens a new polygon."""
     n = F.size(parts)
     idx = F.sequence(F.lit(0), n - 1)
-    cw = F.transform(parts, ring_is_clockwise)
-    group = F.transform(idx, lambda i: F.size(F.filter(F.slice(cw, 1, i + 1), lambda f: f)))
-    groups = F.array_distinct(group)
-    polys = F.transform(groups, lambda g: F.transform(
-        F.filter(idx, lambda i: F.get(group, i) == g), lambda i: _line(F.get(parts, i))))
+    grp = F.col("_grp")
+    polys = F.transform(F.array_distinct(grp), lambda g: F.transform(
+        F.filter(idx, lambda i: F.get(grp, i) == g), lambda i: _line(F.get(parts, i))))
     return F.when(n > 0, polys).otherwise(F.array().cast("array<array<array<array<double>>>>"))
 
 
@@ -82,19 +94,19 @@ def properties_json(columns=PROPERTY_COLUMNS) -> Column:
 
 
 def feature_json(geom: str = "geom", columns=PROPERTY_COLUMNS) -> Column:
-    """The row as a GeoJSON Feature text."""
+    """The row as a GeoJSON Feature text (the frame must carry ``with_ring_groups``)."""
     return F.concat(F.lit('{"type":"Feature","geometry":'), geometry_json(geom),
                     F.lit(',"properties":'), properties_json(columns), F.lit("}"))
 
 
 def to_geojson(df: DataFrame) -> DataFrame:
     """fid and the Feature text of every row, repeats kept."""
-    return df.select("fid", feature_json().alias("json"))
+    return with_ring_groups(df).select("fid", feature_json().alias("json"))
 
 
 def write_geojson_lines(df: DataFrame, path: str, by: str | None = "dataset") -> None:
     """One text file per output part, one Feature per line (partitioned by ``by``)."""
-    out = df.select(*([by] if by else []), feature_json().alias("value"))
+    out = with_ring_groups(df).select(*([by] if by else []), feature_json().alias("value"))
     w = out.write.mode("overwrite")
     if by:
         w = w.partitionBy(by)
@@ -108,7 +120,7 @@ def write_feature_collections(df: DataFrame, path: str, by: str = "dataset") ->
     first feature is found with an aggregate, so no task holds a whole
     collection in memory.
     """
-    feats = df.select(by, F.struct("fid", F.coalesce("rec_no", F.lit(0)).alias("rec"),
+    feats = with_ring_groups(df).select(by, F.struct("fid", F.coalesce("rec_no", F.lit(0)).alias("rec"),
                                    F.monotonically_increasing_id().alias("row")).alias("_k"),
                       feature_json().alias("_j"))
     first = feats.groupBy(by).agg(F.min("_k").alias("_first"))
