@@ -17,6 +17,11 @@ from tessera.sources.shapefile import read_shapefiles
 
 def detect_format(path: str) -> str:
     """'shapefile', 'geojson' or 'parquet' from the path's extension or contents."""
+    from tessera.sinks.shapefile import local_path
+    try:
+        path = local_path(path)
+    except ValueError:
+        return "parquet"
     lower = path.lower().rstrip("/")
     if lower.endswith(".shp"):
         return "shapefile"
