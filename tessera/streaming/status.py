@@ -1,11 +1,11 @@
 """Continuous jobs over append-only logs, with Structured Streaming.
 
 Each job reads its log as a file stream, keeps its aggregation state and
-progress in a checkpoint folder, and upserts changed rows into a stored
-table from ``foreachBatch``.  A stored table is a folder of versions; a batch
-writes the whole new version under its batch id and then the next batch
-reads the newest complete one, so a replayed batch after a restart rewrites
-the same version and counts nothing twice.
+progress in a checkpoint folder, and writes the rows a micro-batch changed
+from ``foreachBatch`` under that batch's id.  The stored table is the latest
+row per key across batches, so a batch costs what it changed, and a batch
+replayed after a restart overwrites its own folder: nothing is lost or
+counted twice.
 """
 
 from __future__ import annotations
@@ -29,40 +29,32 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: str,
     return reader.parquet(folder)
 
 
-def _latest_version(spark: SparkSession, table: str) -> str | None:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = [s.getPath().getName() for s in fs.listStatus(path)
-            if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    versions = sorted(int(d[2:]) for d in done if d.startswith("v="))
-    return f"{table}/v={versions[-1]}" if versions else None
-
-
-def read_versioned(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    latest = _latest_version(spark, table)
-    if latest is None:
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_versioned(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current table: per key, the row written by the latest batch (a partial aggregate)."""
+    cols = [c.split()[0] for c in schema.split(", ")]
+    if not _exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest)
+    rows = spark.read.schema(schema + ", batch bigint").parquet(table)
+    values = [c for c in cols if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*cols)
 
 
 def upsert_version(batch: DataFrame, batch_id: int, table: str, keys: list[str], schema: str) -> None:
-    """Write version ``batch_id`` of ``table``: the previous version with ``batch``'s keys replaced."""
-    spark = batch.sparkSession
-    older = _latest_version(spark, table)
-    target = f"{table}/v={batch_id}"
-    if older == target:
-        return
-    prev = (spark.read.schema(schema).parquet(older) if older else spark.createDataFrame([], schema))
+    """Write the batch's changed rows as ``table/batch=<id>``.
+
+    Only changed keys are written, so a batch costs what it changed, not the
+    size of the table; a replayed batch overwrites its own folder.  Readers
+    take, per key, the row of the latest batch.
+    """
     cols = [c.split()[0] for c in schema.split(", ")]
-    # The batch's rows are staged once; the merge then reads plain files.
-    staging = f"{table}/_incoming/b={batch_id}"
-    batch.select(*cols).write.mode("overwrite").parquet(staging)
-    new = spark.read.schema(schema).parquet(staging)
-    merged = prev.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    merged.write.mode("overwrite").parquet(target)
+    batch.select(*cols).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
 STATUS_SCHEMA = ("filename string, filestatus string, summary_status string, last_seq bigint, "
@@ -89,7 +81,7 @@ def run_status_stream(spark: SparkSession, source_folder: str, table: str, check
          .foreachBatch(lambda df, i: upsert_version(df, i, table, ["filename"], STATUS_SCHEMA))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_versioned(spark, table, STATUS_SCHEMA)
+    return read_versioned(spark, table, STATUS_SCHEMA, ["filename"])
 
 
 REQUEST_COUNT_SCHEMA = "dataset string, window_start timestamp_ntz, requests bigint, invalid bigint"
@@ -118,4 +110,4 @@ def run_request_count_stream(spark: SparkSession, source_folder: str, table: str
                                                     REQUEST_COUNT_SCHEMA))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_versioned(spark, table, REQUEST_COUNT_SCHEMA)
+    return read_versioned(spark, table, REQUEST_COUNT_SCHEMA, ["dataset", "window_start"])
