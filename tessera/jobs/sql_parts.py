@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries of the jobs.
+"""SQL building blocks shared by the SQL statements that state what the jobs return.
 
 These state, in DuckDB's dialect, the definitions the jobs compute: a
 feature's box from its finite vertices, its vertex count, web-mercator
