@@ -18,8 +18,14 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 
-SPACE = np.zeros(256, bool)
-SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Kinds of bytes; a word is a run of one kind other than 0.
+NOT_BLANK = np.ones(256, np.uint8)
+NOT_BLANK[[0x20, *range(0x09, 0x0E)]] = 0
+#: The same with marks (ASCII other than letters and digits) as words of their own.
+LETTERS_AND_MARKS = NOT_BLANK.copy()
+for _byte in range(0x21, 0x7F):
+    if not chr(_byte).isalnum():
+        LETTERS_AND_MARKS[_byte] = 2
 
 _RNG = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODE = _RNG.integers(0, 2**64, 256, dtype=np.uint64)
@@ -101,18 +107,14 @@ def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case:
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
-def words(texts: Texts, fold_case: bool = False) -> Words:
+def words(texts: Texts, fold_case: bool = False, kinds: np.ndarray = NOT_BLANK) -> Words:
     """All words of the piece; ``fold_case`` treats A-Z as a-z."""
     n = len(texts.data)
-    filled = np.zeros(n + 1, bool)
-    np.logical_not(SPACE[texts.data], out=filled[:n])
-    first = np.zeros(n + 1, bool)
-    first[texts.offsets] = True
-    begins = filled.copy()
-    begins[1:] &= ~filled[:-1] | first[1:]
-    ends = np.zeros(n + 1, bool)
-    ends[1:] = filled[:-1] & (~filled[1:] | first[1:])
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    kind = np.zeros(n + 2, np.uint8)
+    kind[1:-1] = kinds[texts.data]
+    edge = kind[1:] != kind[:-1]
+    edge[texts.offsets] = True
+    start, end = np.flatnonzero(edge & (kind[1:] > 0)), np.flatnonzero(edge & (kind[:-1] > 0))
     return Words(start, end, run_hashes(texts.data, start, end, fold_case), np.searchsorted(start, texts.offsets))
 
 
