@@ -125,23 +125,34 @@ def train(docs: DataFrame, labels: DataFrame, label: str, settings: Settings) ->
     return weights
 
 
-def _scorer(weights, settings: Settings):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight = weights.value
-        for batch in batches:
-            score = np.zeros(batch.num_rows)
-            for texts in pieces(batch["text"]):
-                owner, feature = features(texts, settings)
-                telling = weight[feature] != 0
-                pairs = np.unique((owner[telling] << settings.bits) | feature[telling])
-                score[texts.first: texts.first + len(texts)] = np.bincount(
-                    pairs >> settings.bits, weight[pairs & ((1 << settings.bits) - 1)], len(texts))
-            score = 1 / (1 + np.exp(-np.clip(score + weight[-1], -35, 35)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score)], ["doc_id", "score"])
-    return run
+def _scores(batch: pa.RecordBatch, weight: np.ndarray, settings: Settings) -> np.ndarray:
+    total = np.zeros(batch.num_rows)
+    for texts in pieces(batch["text"]):
+        owner, feature = features(texts, settings)
+        telling = weight[feature] != 0
+        pairs = np.unique((owner[telling] << settings.bits) | feature[telling])
+        total[texts.first: texts.first + len(texts)] = np.bincount(
+            pairs >> settings.bits, weight[pairs & ((1 << settings.bits) - 1)], len(texts))
+    return 1 / (1 + np.exp(-np.clip(total + weight[-1], -35, 35)))
 
 
 def score(docs: DataFrame, weights: np.ndarray, settings: Settings) -> DataFrame:
     """``doc_id, score`` for every row of ``docs(doc_id, text)``; null texts count as empty."""
     sent = docs.sparkSession.sparkContext.broadcast(weights)
-    return docs.select("doc_id", "text").mapInArrow(_scorer(sent, settings), "doc_id bigint, score double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(batch, sent.value, settings))], ["doc_id", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
+
+
+def below(docs: DataFrame, weights: np.ndarray, settings: Settings, limit: float) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, unchanged."""
+    sent = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch, sent.value, settings) < limit))
+
+    return docs.mapInArrow(run, docs.schema)

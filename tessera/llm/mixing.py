@@ -99,8 +99,7 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each as often as it takes them."""
+    """The rows of ``docs`` that the mix takes, each as often as it takes them."""
     _, cuts = plan(docs)
-    columns = docs.columns
-    chosen = with_copies(docs.withColumn("turn", turn()), cuts).where((F.col("copies") > 0) & (word_count(F.col("text")) > 0))
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns, "copy")
+    rows = docs.where(word_count(F.col("text")) > 0).select("source", turn().alias("turn"), F.struct("*").alias("row"))
+    return with_copies(rows, cuts).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -136,17 +136,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, miss_probability: fl
                   .select("a", "b").distinct(), f"{purpose}-links")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability: float = 1e-6) -> DataFrame:
-    """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
-
-    ``component_id`` is the smallest doc_id reachable over links of at least
-    ``percent`` / 100; ``kept`` marks the document that carries it.  Texts are
-    compared as words with A-Z lower-cased; a text of fewer than ``width``
-    words is one shingle, and a null text or one without words is linked with
-    nothing.  Repeated rows are copies of each other and all carry the same
-    answer.  A null doc_id gets ``kept`` false unless it is linked with nothing
-    but other null ids; then component_id is null and kept true.
-    """
+def grouped(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability: float = 1e-6) -> DataFrame:
+    """The answers of :func:`near_duplicates` with each row's ``row_key`` and ``group`` (null without words)."""
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     marked = stored(keyed.mapInArrow(
         _fingerprints(width), "doc_id bigint, row_key bigint, n_shingles bigint, node bigint, keys array<bigint>"), "fingerprints")
@@ -190,7 +181,33 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss_pro
     named = (marked.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"))
              .join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
     smallest = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    answers = named.join(smallest, "group").select("node", "component_id")
+    answers = named.join(smallest, "group").select("node", "group", "component_id")
     return (marked.join(answers, "node", "left")
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "row_key", "group"))
+
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability: float = 1e-6) -> DataFrame:
+    """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest doc_id reachable over links of at least
+    ``percent`` / 100; ``kept`` marks the document that carries it.  Texts are
+    compared as words with A-Z lower-cased; a text of fewer than ``width``
+    words is one shingle, and a null text or one without words is linked with
+    nothing.  Repeated rows are copies of each other and all carry the same
+    answer.  A null doc_id gets ``kept`` false unless it is linked with nothing
+    but other null ids; then component_id is null and kept true.
+    """
+    return grouped(docs, percent, width, miss_probability).drop("row_key", "group")
+
+
+def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that of the smallest doc_id.
+
+    Texts without words are linked with nothing and stay.  Rows that repeat
+    both id and text count as one.
+    """
+    marked = grouped(docs, percent)
+    chosen = (marked.where("kept and group is not null").groupBy("group").agg(F.min("row_key").alias("row_key")).select("row_key")
+              .unionByName(marked.where("group is null").select("row_key")).distinct())
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -200,11 +200,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     runs += 1
                 end = at = max(end, span["to"])
             left = b"".join([*kept, raw[at:]])
-            out.append((len(raw) - len(left), runs, hashlib.sha256(left).hexdigest(), left))
+            out.append((len(raw) - len(left), runs, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
         removed, runs, digests, left = zip(*out) if out else ((),) * 4
         yield pa.RecordBatch.from_arrays(
             [batch["row_key"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests, pa.string()),
-             pa.array(left, pa.binary())], ["row_key", "n_removed", "n_spans", "kept_sha256", "kept"])
+             pa.array(left, pa.string())], ["row_key", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def row_key():
@@ -216,11 +216,11 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """The rows of ``docs(doc_id, text)`` that hold repeated strings, without them.
 
     Returns ``row_key`` (see :func:`row_key`), ``n_removed``, ``n_spans``,
-    ``kept_sha256`` and the ``kept`` bytes, one row per distinct key.  Both
+    ``kept_sha256`` (of the bytes left) and the ``kept`` text, one row per distinct key.  Both
     places of a repeat are removed, within one text or across texts; strings
     are judged on the input.  Null texts and texts below ``length`` bytes hold
-    none.  Repeated rows repeat each other's text.  Cuts may split a UTF-8
-    character.
+    none.  Repeated rows repeat each other's text.  Where a cut splits a UTF-8
+    character, ``kept`` leaves out its rest.
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
     marks = stored(keyed.mapInArrow(_anchor_rows(length), "row_key bigint, at int, gram bigint"), "anchors")
@@ -237,7 +237,7 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     spans = (places.join(repeats, ["gram", "context", "before"])
              .groupBy("row_key").agg(F.collect_set(F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"))).alias("spans")))
     return stored(held.select("row_key", "text").join(spans, "row_key").mapInArrow(
-        _cut, "row_key bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+        _cut, "row_key bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string")
         .dropDuplicates(["row_key"]), "cut-texts")
 
 
@@ -250,3 +250,12 @@ def repeat_report(docs: DataFrame, length: int = 200) -> DataFrame:
     return whole.join(cut, "row_key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with repeated strings cut from ``text``; rows that lose all their words go."""
+    cut = cut_repeats(docs, length).select("row_key", "kept")
+    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row")).join(cut, "row_key", "left")
+    worded = F.length(F.btrim("kept", F.lit(" \t\n\x0b\f\r"))) > 0
+    return rows.where(F.col("kept").isNull() | worded).select(
+        *(F.coalesce("kept", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
