@@ -8,11 +8,12 @@ shingles reaches the threshold.  The steps:
 2. Nodes sharing a band key are candidates.  In a bucket every node is first
    compared with one centre, the node with the smallest share of shingles that
    no other candidate has, so a bucket of m nodes costs m comparisons.
-3. Nodes of one bucket still in different components are compared with each
-   other, unless their unshared shingles alone rule a link out.
-4. A comparison reads the signatures batch by batch and stops once the
+   The comparison reads the signatures batch by batch and stops once the
    posterior probability of reaching the threshold falls below
    ``miss_probability``; survivors are compared on their full sets.
+3. Buckets whose nodes are still in different components are compared whole:
+   tasks count the shared shingles of two blocks of nodes by matrix products
+   and return one link for each two components that have any.
 
 A bucket holding a third of all documents is never gathered in a task nor
 expanded into pairs.
@@ -33,6 +34,9 @@ from tessera.llm.stored import stored
 from tessera.llm.textblocks import mix, pieces, shingles, words
 
 BANDS, ROWS, BATCH = 20, 5, 20
+#: Nodes of a bucket that one task holds at a time, twice.
+BLOCK = 1000
+_CELLS = 1 << 23
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -136,6 +140,33 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, miss_probability: fl
                   .select("a", "b").distinct(), f"{purpose}-links")
 
 
+def _bridges(percent: int):
+    """Links between different components among the nodes of a group, one for each two components."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes, component = table["node"].to_numpy(), table["component"].to_numpy()
+        held = table["shingles"].combine_chunks()
+        counts = np.diff(held.offsets.to_numpy())
+        row = np.repeat(np.arange(len(nodes)), counts)
+        _, column, spread = np.unique(held.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = spread[column] > 1
+        row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        shared = np.zeros((len(nodes), len(nodes)), np.float32)
+        width = max(1, _CELLS // len(nodes))
+        for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            low, high = np.searchsorted(column, (at, at + width))
+            part = np.zeros((len(nodes), min(width, int(column[-1]) + 1 - at)), np.float32)
+            part[row[low:high], column[low:high] - at] = 1
+            shared += part @ part.T
+        shared = shared.astype(np.int64)
+    linked = 100 * shared >= percent * (counts[:, None] + counts - shared)
+        a, b = np.nonzero(linked & (component[:, None] < component))
+        _, one = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
+        return pa.table({"a": nodes[a[one]], "b": nodes[b[one]]})
+    return run
+
+
 def grouped(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability: float = 1e-6) -> DataFrame:
     """The answers of :func:`near_duplicates` with each row's ``row_key`` and ``group`` (null without words)."""
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -160,17 +191,17 @@ def grouped(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability
     first = stored(components(_links(stars, sets, percent, miss_probability, "star")), "first-components")
 
     # What two sets can share at most leaves out the shingles that only one document has.
-    most = lambda n, own, other: 100 * (F.col(n) - F.col(own)) >= percent * (F.col(n) + F.col(other))
     placed = buckets.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = (placed.groupBy("key").agg(F.min("alone").alias("least"), F.min("component").alias("c0"), F.max("component").alias("c1"))
-                 .where("c0 <> c1").select("key", "least"))
-    rest = stored(placed.join(open_keys, "key").where(most("n", "alone", "least"))
-                  .select("key", "node", "component", "n", "alone"), "open-buckets")
-    other = rest.toDF("key", "node_b", "component_b", "n_b", "alone_b")
-    pairs = (rest.join(other, "key").where(F.col("component") < F.col("component_b"))
-             .where(most("n", "alone", "alone_b") & most("n_b", "alone_b", "alone"))
-             .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
-    late = _links(pairs, sets, percent, miss_probability, "open")
+    open_keys = (placed.groupBy("key").agg(F.min("alone").alias("least"), F.min("component").alias("c0"), F.max("component").alias("c1"),
+                                           F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+                 .where("c0 <> c1").select("key", "least", "blocks"))
+    rest = (placed.join(open_keys, "key").where(100 * (F.col("n") - F.col("alone")) >= percent * (F.col("n") + F.col("least")))
+            .select("key", "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")))
+    # Every two blocks of a bucket meet in one task.
+    met = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
+    late = stored(met.join(sets.select("node", "shingles"), "node").groupBy("key", "i", "j")
+                  .applyInArrow(_bridges(percent), "a bigint, b bigint").distinct(), "bridges")
     name = lambda side: first.toDF(side, f"c{side}")
     bridges = (late.join(name("a"), "a", "left").join(name("b"), "b", "left")
                .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
