@@ -7,7 +7,7 @@ from tessera.operators import joins as J
 from tessera.operators.lookup import lookup_boxes
 from tessera.operators.scan import rank_by_key
 
-from conftest import tables
+from table_checks import tables
 
 GEOM = "struct<type:string,parts:array<array<struct<x:double,y:double>>>>"
 

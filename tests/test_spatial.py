@@ -2,7 +2,7 @@ import pytest
 from tessera.jobs import spatial as S
 from tessera.operators import joins as J
 
-from conftest import assert_same_rows, tables
+from table_checks import assert_same_rows, tables
 
 
 @pytest.mark.parametrize("job,sql", [

@@ -8,7 +8,7 @@ from tessera.streaming import lookups as LS
 from tessera.streaming import status as SS
 from tessera.tables import read_features, read_table
 
-from conftest import assert_same_rows, spark_rows, tables
+from table_checks import assert_same_rows, spark_rows, tables
 
 
 def _split(spark, t, name, folder, parts, order_col):

@@ -7,7 +7,7 @@ from tessera.operators import catalogue as K
 from tessera.operators import summary as SO
 from tessera.operators.scan import running_max
 
-from conftest import assert_same_rows, tables
+from table_checks import assert_same_rows, tables
 
 
 @pytest.mark.parametrize("job,sql", [
