@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.boxes import BOX_PATTERN
+from tessera.functions.sql_functions import MEASURES
 from tessera.jobs.sql_parts import FEATURE_BOXES
 from tessera.operators import containment as C
 from tessera.operators import joins as J
@@ -16,6 +18,12 @@ DEFAULT_RIGHT = "street_trees"
 DEFAULT_BOX = (-10.0, -20.0, 40.0, 50.0)
 
 
+def geometry_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Area, length, centroid and extent of every feature, in plain degrees."""
+    rows = read_features(spark, tables).dropDuplicates(["fid"]).withColumnRenamed("geom", "g")
+    return rows.withColumn("m", F.expr(MEASURES)).select("fid", "m.*", "xmin", "ymin", "xmax", "ymax")
+
+
 def range_filter(spark: SparkSession, tables: str, box=DEFAULT_BOX) -> DataFrame:
     """Rows whose box meets the query box, repeats kept."""
     return J.range_filter(read_features(spark, tables), box)

@@ -41,14 +41,6 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def remove_path(spark: SparkSession, path: str) -> bool:
-    """Remove a folder this package wrote (index, pyramid, dataset snapshot)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.delete(hpath, True)
-
-
 def read_catalogue(spark: SparkSession, root: str) -> DataFrame:
     path = catalogue_path(root)
     if not _path_exists(spark, path):
@@ -56,6 +48,11 @@ def read_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def adopt_log(spark: SparkSession, root: str, log: DataFrame) -> None:
+    """Start a store's catalogue from an existing log."""
+    log.select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")]).write.mode("append").parquet(catalogue_path(root))
+
+
 def append_catalogue(spark: SparkSession, root: str, rows: DataFrame) -> None:
     """Append catalogue rows (filename, filetype, filesource, filestatus,
     summary_status); seq and ts are assigned here, later writes get higher seq.

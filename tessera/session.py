@@ -70,16 +70,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def spread(df):
-    """Round-robin the rows over all cores when the input has fewer partitions.
-
-    Used before steps that fan one row out into many (edges into pixels,
-    boxes into cells).  A large table already has at least as many
-    partitions as cores, and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -22,11 +22,20 @@ TILE_REQUEST_SCHEMA = "req_id bigint, ts timestamp_ntz, dataset string, z string
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A table's Parquet files (``<name>.parquet`` or a folder of parts) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*")
+    """``<folder>/<name>.parquet``, one file or a folder of parts, as a stream."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -22,14 +22,16 @@ def _split(spark, t, name, folder, parts, order_col):
 
 
 def _flat(folder, name):
-    # Move part files up into one folder, named with the table prefix.
-    out = folder + "-flat"
+    # The table as a folder of parts, beside another table whose name begins the same.
+    base = folder + "-flat"
+    out = os.path.join(base, f"{name}.parquet")
     os.makedirs(out, exist_ok=True)
+    os.makedirs(os.path.join(base, f"{name}_old.parquet"), exist_ok=True)
     for d in sorted(os.listdir(folder)):
         for f in os.listdir(os.path.join(folder, d)):
             if f.endswith(".parquet"):
-                os.link(os.path.join(folder, d, f), os.path.join(out, f"{name}-{d}-{f}"))
-    return out
+                os.link(os.path.join(folder, d, f), os.path.join(out, f"{d}-{f}"))
+    return base
 
 
 def test_status_stream_equals_fold_with_restart(spark, scratch):
