@@ -18,6 +18,13 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
             .unionByName(least.select("a", F.col("m").alias("b"))))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that links to a smaller one has no other link."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
 
@@ -28,13 +35,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-        seen = state
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both, larger_only=True).where("a <> b").distinct()
         edges = stored(_to_smallest(large, larger_only=False).where("a <> b").distinct(), "stars")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
