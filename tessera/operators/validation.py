@@ -37,12 +37,6 @@ def problems(features: DataFrame) -> DataFrame:
     return features.withColumn("reasons", F.array_sort(F.filter(flags, lambda x: x.isNotNull())))
 
 
-def validate(features: DataFrame) -> DataFrame:
-    """One row per distinct fid with at least one problem: fid, dataset, reasons."""
-    p = problems(features.dropDuplicates(["fid"]))
-    return p.where(F.size("reasons") > 0).select("fid", "dataset", "reasons")
-
-
 def shape_type_mismatch(features: DataFrame, datasets: DataFrame) -> DataFrame:
     """Distinct fids whose geometry type is outside their dataset's declared family,
     or whose dataset is not declared."""
