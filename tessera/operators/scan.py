@@ -21,7 +21,7 @@ def running_agg(df: DataFrame, keys: list[str], order: Column | str, value: Colu
                 slices: int | None = None) -> DataFrame:
     """Add ``out``: the max (``how='max'``) or sum (``how='sum'``) of ``value`` over
     rows of the same ``keys`` that come before this row in ``order`` (and the
-    row itself when ``inclusive``).
+    row itself when ``inclusive``).  Null keys form a group of their own.
 
     ``order`` must be unique within a key.  For max, ``value`` may be any
     orderable type (structs compare field by field); nulls are ignored.
@@ -43,7 +43,12 @@ def running_agg(df: DataFrame, keys: list[str], order: Column | str, value: Colu
     totals = ranged.groupBy("_slice", *keys).agg(agg("_val").alias("_tot"))
     wc = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.withColumn("_carry", agg("_tot").over(wc)).drop("_tot")
-    joined = local.join(carry, ["_slice", *keys], "left")
+    # Null is a key like any other, so its slices carry on as well.
+    same = F.col("_slice") == F.col("_of_slice")
+    for i, key in enumerate(keys):
+        same &= F.col(key).eqNullSafe(F.col(f"_of_{i}"))
+    carry = carry.select(F.col("_slice").alias("_of_slice"), *(F.col(key).alias(f"_of_{i}") for i, key in enumerate(keys)), "_carry")
+    joined = local.join(carry, same, "left").drop("_of_slice", *(f"_of_{i}" for i in range(len(keys))))
     if how == "sum":
         best = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     else:

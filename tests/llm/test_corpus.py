@@ -160,6 +160,15 @@ def test_mix_meets_targets(spark):
     assert sorted(map(tuple, mixing.mix_report(frame).collect()), key=str) == sorted(map(tuple, got), key=str)
 
 
+def test_mix_meets_the_target_of_a_large_null_source(spark):
+    rows = [(i, " ".join(words(20, i)), None, None if i % 4 else "a", None, "x") for i in range(2000)]
+    target, taken = {}, collections.Counter()
+    for r in mixing.mix_report(spark.createDataFrame(rows, DOCS)).collect():
+        target[r["source"]] = r["target"]
+        taken[r["source"]] += r["taken"]
+    assert {s: abs(taken[s] - target[s]) <= 40 for s in target} == {None: True, "a": True}
+
+
 @pytest.mark.parametrize("score, label, least", [(classifiers.quality, "quality", 0.9), (classifiers.toxicity, "toxic", 0.9)])
 def test_classifiers_tell_held_out_texts_apart(spark, score, label, least):
     rng = random.Random(4)

@@ -64,6 +64,12 @@ def test_rank_by_hot_key_is_exact(spark):
     assert got.where("r <> o").count() == 0
 
 
+def test_null_keys_are_ranked_across_slices(spark):
+    rows = [(None, 1, i) for i in range(3000)] + [("cold", None, i) for i in range(3000)]
+    got = rank_by_key(spark.createDataFrame(rows, "k string, m int, o bigint"), ["k", "m"], "o", "r", slices=9)
+    assert got.count() == 6000 and got.where("r <> o").count() == 0
+
+
 def test_top_three_uses_partial_window_limit(spark):
     df = Q.sql_window_rank(spark, tables())
     plan = df._jdf.queryExecution().executedPlan().toString()
