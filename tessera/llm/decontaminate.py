@@ -1,8 +1,10 @@
 """Documents that hold benchmark items, found by fingerprints of item-sized windows.
 
 A passage matches an item when the weighted Jaccard similarity of their 5-word
-shingles reaches the threshold; a shingle weighs less the more items have it.
-So few words may differ that one of the item's equal parts stays whole:
+shingles reaches the threshold.  A shingle of the item weighs less the more
+items have it; one that the item lacks weighs as much as the item's own do on
+average, so an edit counts about as much as the text it replaces.  So few words may
+differ that one of the item's equal parts stays whole:
 
 1. Each item gives the SimHash of its parts; window sizes follow a short ladder.
 2. Each document gives the SimHash of every window of those sizes, all words at
@@ -45,6 +47,17 @@ def bit_sums(codes: np.ndarray) -> np.ndarray:
     return sums
 
 
+def changes_in_reach(weights: np.ndarray, percent: int, width: int) -> int:
+    """How many changed words a copy may have, at the most, of an item whose shingles weigh ``weights``.
+
+    Each changed word spoils up to ``width`` shingles; those of least weight cost the least.
+    """
+    lost = np.concatenate([[0.0], np.cumsum(np.sort(weights))])
+    added = np.arange(len(lost)) * weights.mean()
+    near = 100 * (lost[-1] - lost) >= percent * (lost[-1] + added) - 1e-9 * lost[-1]
+    return (int(near.sum()) - 1) // width + 1
+
+
 class Items:
     """One block of benchmark items, ready to be looked up."""
 
@@ -54,23 +67,28 @@ class Items:
         self.lengths: list[int] = []
         spread: Counter = Counter()
         parts: dict[int, list[tuple[int, int, int]]] = {}
-        for number, text in enumerate(texts):
+        read = []
+        for text in texts:
             piece = next(pieces(pa.array([text], pa.string())))
             found = words(piece, fold_case=True)
             n = len(found.hash)
             runs, _ = shingles(found, width)
+            read.append((found.hash, runs))
             self.lengths.append(n)
             self.shingles.append(Counter(runs.tolist()) if n >= width else Counter())
             spread.update(set(self.shingles[-1]))
+        self.weight = {s: 1 / c for s, c in spread.items()}
+        self.mean = [0.0] * len(texts)
+        for number, (codes, runs) in enumerate(read):
+            n = len(codes)
             if n < width:
                 continue
-            # Each changed word spoils up to ``width`` shingles, so this many changes leave the similarity in reach.
-            changes = int((n - width + 1) * (100 - percent) / (100 + percent) / width) + 1
-            room = n // (changes + 1)
+            weights = np.array([self.weight[s] for s in runs.tolist()])
+            self.mean[number] = float(weights.mean())
+            room = n // (changes_in_reach(weights, percent, width) + 1)
             size = max((s for s in SIZES if s <= room), default=min(SIZES))
             for start in {*range(0, n - size + 1, size), n - size}:
-                parts.setdefault(size, []).append((int(window_prints(found.hash[start: start + size], size)[0]), number, start))
-        self.weight = {s: 1 / c for s, c in spread.items()}
+                parts.setdefault(size, []).append((int(window_prints(codes[start: start + size], size)[0]), number, start))
         self.parts = {size: tuple(np.array(x, t) for x, t in zip(zip(*rows), (np.uint64, np.int64, np.int64))) for size, rows in parts.items()}
 
     def near(self, size: int, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -98,7 +116,7 @@ class Items:
         own, other = self.shingles[item], Counter(passage.tolist())
         both = total = 0.0
         for s in own.keys() | other.keys():
-            weight = self.weight.get(s, 1.0)
+            weight = self.weight[s] if s in own else self.mean[item]
             both += weight * min(own[s], other[s])
             total += weight * max(own[s], other[s])
         return both / total if total else 0.0

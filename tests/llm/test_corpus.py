@@ -124,6 +124,19 @@ def test_leaks(spark):
     assert clean.columns == frame.columns and {r["doc_id"] for r in clean.collect()} == {None, 3, 4, 5, 6, 7}
 
 
+def test_edited_copies_of_items_that_share_wording(spark):
+    twice, shared = words(59, 1), words(60, 2)
+    # Half of these items is wording that ten of them have.
+    alike = [" ".join(shared + words(40, 20 + i)) for i in range(10)]
+    bench = spark.createDataFrame([(1, " ".join(twice)), (2, " ".join(twice)), *enumerate(alike, 10)], "item_id bigint, text string")
+    edited = alike[0].split()
+    edited[10] = edited[30] = edited[50] = "other"
+    held = [" ".join([*twice[:30], "other", *twice[31:]]), " ".join(edited)]
+    got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontaminate.leaks(docs(spark, held), bench).collect()}
+    own, lost = 56 * 0.1 + 40, 15 * 0.1
+    assert got == {(0, 1): pytest.approx(50 / 60), (0, 2): pytest.approx(50 / 60), (1, 10): pytest.approx((own - lost) / (own + 15 * own / 96))}
+
+
 def test_fingerprints_within_the_radius_are_all_found():
     items = decontaminate.Items([1], [" ".join(words(28, 1))], 80)
     (size, (known, _, _)), = items.parts.items()
