@@ -18,7 +18,6 @@ Items are sent to the tasks in blocks of bounded size; documents never move.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.stored import stored
 from tessera.llm.textblocks import Texts, mix, pieces, shingles, words
 
+WIDTH = 5
 SIZES = (3, 4, 5, 7, 10, 14, 20, 28)
 RADIUS = 3
 ITEMS_PER_BLOCK = 20_000
@@ -61,34 +62,28 @@ def changes_in_reach(weights: np.ndarray, percent: int, width: int) -> int:
 class Items:
     """One block of benchmark items, ready to be looked up."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], percent: int, width: int = 5):
-        self.ids, self.percent, self.width = ids, percent, width
-        self.shingles: list[Counter] = []
+    def __init__(self, ids: list[int], texts: list[str | None], percent: int, shared: list[tuple[np.ndarray, np.ndarray]] | None = None):
+        """``shared`` tells for each text which of its shingles other items have too, and how many items have them."""
+        self.ids, self.percent = ids, percent
         self.lengths: list[int] = []
-        spread: Counter = Counter()
+        self.shingles: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         parts: dict[int, list[tuple[int, int, int]]] = {}
-        read = []
-        for text in texts:
-            piece = next(pieces(pa.array([text], pa.string())))
-            found = words(piece, fold_case=True)
+        for number, text in enumerate(texts):
+            found = words(next(pieces(pa.array([text], pa.string()))), fold_case=True)
             n = len(found.hash)
-            runs, _ = shingles(found, width)
-            read.append((found.hash, runs))
+            own, place, times = np.unique(shingles(found, WIDTH)[0], return_inverse=True, return_counts=True)
+            weight = np.ones(len(own))
+            if shared:
+                runs, items = shared[number]
+                weight[np.searchsorted(own, runs)] = 1 / items
             self.lengths.append(n)
-            self.shingles.append(Counter(runs.tolist()) if n >= width else Counter())
-            spread.update(set(self.shingles[-1]))
-        self.weight = {s: 1 / c for s, c in spread.items()}
-        self.mean = [0.0] * len(texts)
-        for number, (codes, runs) in enumerate(read):
-            n = len(codes)
-            if n < width:
+            self.shingles.append((own, times, weight))
+            if n < WIDTH:
                 continue
-            weights = np.array([self.weight[s] for s in runs.tolist()])
-            self.mean[number] = float(weights.mean())
-            room = n // (changes_in_reach(weights, percent, width) + 1)
+            room = n // (changes_in_reach(weight[place], percent, WIDTH) + 1)
             size = max((s for s in SIZES if s <= room), default=min(SIZES))
             for start in {*range(0, n - size + 1, size), n - size}:
-                parts.setdefault(size, []).append((int(window_prints(codes[start: start + size], size)[0]), number, start))
+                parts.setdefault(size, []).append((int(window_prints(found.hash[start: start + size], size)[0]), number, start))
         self.parts = {size: tuple(np.array(x, t) for x, t in zip(zip(*rows), (np.uint64, np.int64, np.int64))) for size, rows in parts.items()}
 
     def near(self, size: int, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -113,22 +108,23 @@ class Items:
             yield window[close], item[part[close]], start[part[close]]
 
     def similarity(self, item: int, passage: np.ndarray) -> float:
-        own, other = self.shingles[item], Counter(passage.tolist())
-        both = total = 0.0
-        for s in own.keys() | other.keys():
-            weight = self.weight[s] if s in own else self.mean[item]
-            both += weight * min(own[s], other[s])
-            total += weight * max(own[s], other[s])
-        return both / total if total else 0.0
+        own, times, weight = self.shingles[item]
+        runs, count = np.unique(passage, return_counts=True)
+        at = np.minimum(np.searchsorted(own, runs), len(own) - 1)
+        known = own[at] == runs
+        here = np.zeros(len(own), np.int64)
+        here[at[known]] = count[known]
+        added = count[~known].sum() * (weight @ times) / times.sum()
+        return float(weight @ np.minimum(here, times) / (weight @ np.maximum(here, times) + added))
 
     def matches(self, texts: Texts) -> dict[tuple[int, int], tuple[float, int]]:
         """Best similarity and first word of the passage, by text and item."""
         found = words(texts, fold_case=True)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        if len(found.hash) < self.width or not self.parts:
+        if len(found.hash) < WIDTH or not self.parts:
             return best
         joined = np.zeros(len(found.hash), np.uint64)
-        for k in range(self.width):
+        for k in range(WIDTH):
             joined[: len(joined) - k] += mix(found.hash[k:] + np.uint64(k + 1))
         runs, sums, tried = mix(joined), bit_sums(found.hash), set()
         for size in self.parts:
@@ -140,20 +136,42 @@ class Items:
                     if (t, i, at) in tried:
                         continue
                     tried.add((t, i, at))
-                    low, high = max(at, found.bounds[t]), min(at + self.lengths[i], found.bounds[t + 1]) - self.width + 1
+                    low, high = max(at, found.bounds[t]), min(at + self.lengths[i], found.bounds[t + 1]) - WIDTH + 1
                     value = self.similarity(i, runs[low:high]) if high > low else 0.0
                     if 100 * value >= self.percent - 1e-9 and value > best.get((t, i), (0.0, 0))[0]:
                         best[t, i] = (value, int(low - found.bounds[t]))
         return best
 
 
+def item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``item, runs`` from ``item, text``: the hashes of each item's shingles."""
+    for batch in batches:
+        for texts in pieces(batch["text"]):
+            runs, bounds = shingles(words(texts, fold_case=True), WIDTH)
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(runs.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["item"].slice(texts.first, len(texts)), lists], ["item", "runs"])
+
+
+def with_shared(benchmark: DataFrame) -> DataFrame:
+    """``item, item_id, text, runs, items``: the different items, their shingles that others have too, and how many items have those."""
+    items = stored(benchmark.select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id()), "items")
+    runs = stored(items.select("item", "text").mapInArrow(item_runs, "item bigint, runs array<bigint>")
+                  .select("item", F.explode(F.array_distinct("runs")).alias("run")), "item-shingles")
+    common = runs.groupBy("run").agg(F.count("item").alias("items")).where("items > 1")
+    held = runs.join(common, "run").groupBy("item").agg(F.collect_list(F.struct("run", "items")).alias("held"))
+    none = F.array().cast("array<bigint>")
+    return items.join(held, "item", "left").select(
+        "item", "item_id", "text", F.coalesce("held.run", none).alias("runs"), F.coalesce("held.items", none).alias("items"))
+
+
 def item_blocks(benchmark: DataFrame, percent: int) -> Iterator[Items]:
     """The items of ``benchmark(item_id, text)`` in blocks of about ``ITEMS_PER_BLOCK``."""
-    blocks = max(1, -(-benchmark.count() // ITEMS_PER_BLOCK))
+    items = stored(with_shared(benchmark), "weighed-items")
+    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
     for block in range(blocks):
-        rows = (benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-                .select("item_id", "text").distinct().orderBy("item_id", "text").collect())
-        yield Items([r["item_id"] for r in rows], [r["text"] for r in rows], percent)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        shared = [(np.array(r["runs"], np.int64).view(np.uint64), np.array(r["items"], np.int64)) for r in rows]
+        yield Items([r["item_id"] for r in rows], [r["text"] for r in rows], percent, shared)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:

@@ -137,6 +137,19 @@ def test_edited_copies_of_items_that_share_wording(spark):
     assert got == {(0, 1): pytest.approx(50 / 60), (0, 2): pytest.approx(50 / 60), (1, 10): pytest.approx((own - lost) / (own + 15 * own / 96))}
 
 
+def test_leaks_do_not_depend_on_the_blocks(spark, monkeypatch):
+    shared = words(60, 2)
+    items = [" ".join(shared + words(40, 20 + i)) for i in range(12)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    edited = [" ".join([*x.split()[:80], "other", *x.split()[81:]]) for x in items]
+    frame = docs(spark, [*edited, "nothing of the kind " * 9])
+    whole = sorted(map(tuple, decontaminate.leaks(frame, bench).collect()))
+    assert [x[:2] for x in whole] == [(i, i) for i in range(12)]
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", 4)
+    assert sorted(map(tuple, decontaminate.leaks(frame, bench).collect())) == whole
+    assert {r["doc_id"] for r in decontaminate.without_leaks(frame, bench).collect()} == {12, None}
+
+
 def test_fingerprints_within_the_radius_are_all_found():
     items = decontaminate.Items([1], [" ".join(words(28, 1))], 80)
     (size, (known, _, _)), = items.parts.items()
