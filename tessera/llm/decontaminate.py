@@ -13,12 +13,15 @@ differ that one of the item's equal parts stays whole:
    ``radius`` bits agree in one block, so looking up each block finds them all.
 4. Each hit is lined up with its item and compared exactly.
 
-Items are sent to the tasks in blocks of bounded size; documents never move.
+Tasks prepare the items in blocks of bounded size.  One finished block at a time
+is sent to all tasks, and its hits are stored before the next one is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ WIDTH = 5
 SIZES = (3, 4, 5, 7, 10, 14, 20, 28)
 RADIUS = 3
 ITEMS_PER_BLOCK = 20_000
+LETTERS_PER_BLOCK = 16_000_000
 
 
 def window_prints(codes: np.ndarray, size: int, sums: np.ndarray | None = None) -> np.ndarray:
@@ -164,14 +168,28 @@ def with_shared(benchmark: DataFrame) -> DataFrame:
         "item", "item_id", "text", F.coalesce("held.run", none).alias("runs"), F.coalesce("held.items", none).alias("items"))
 
 
-def item_blocks(benchmark: DataFrame, percent: int) -> Iterator[Items]:
-    """The items of ``benchmark(item_id, text)`` in blocks of about ``ITEMS_PER_BLOCK``."""
+def finish(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Makes the rows of one block into its :class:`Items`, as bytes."""
+    def run(rows: pa.Table) -> pa.Table:
+        shared = [(np.array(runs, np.int64).view(np.uint64), np.array(items, np.int64))
+                  for runs, items in zip(rows["runs"].to_pylist(), rows["items"].to_pylist())]
+        items = Items(rows["item_id"].to_pylist(), rows["text"].to_pylist(), percent, shared)
+        return pa.table({"block": rows["block"][:1], "ready": pa.array([pickle.dumps(items)], pa.binary())})
+    return run
+
+
+def item_blocks(benchmark: DataFrame, percent: int) -> Iterator[bytes]:
+    """The items of ``benchmark(item_id, text)``, ready to be looked up, in blocks of about ``ITEMS_PER_BLOCK`` or less if they are long."""
     items = stored(with_shared(benchmark), "weighed-items")
-    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    count, letters = items.agg(F.count("item"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(-(-count // ITEMS_PER_BLOCK), -(-letters // LETTERS_PER_BLOCK))
+    if not blocks:
+        return
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+    ready = stored(numbered.groupBy("block").applyInArrow(finish(percent), "block bigint, ready binary"), "item-blocks")
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = [(np.array(r["runs"], np.int64).view(np.uint64), np.array(r["items"], np.int64)) for r in rows]
-        yield Items([r["item_id"] for r in rows], [r["text"] for r in rows], percent, shared)
+        for row in ready.where(F.col("block") == block).collect():
+            yield bytes(row["ready"])
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
@@ -180,36 +198,30 @@ def leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame
     Case of A-Z is ignored.  Items of fewer than five words cannot be told
     from ordinary prose and match nothing, nor do null or empty texts.
     """
-    out = None
-    for items in item_blocks(benchmark, percent):
-        sent = docs.sparkSession.sparkContext.broadcast(items)
+    spark = docs.sparkSession
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id bigint, similarity double, first_word bigint"
+    found = [spark.createDataFrame([], schema)]
+    for block in item_blocks(benchmark, percent):
+        sent = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            items = pickle.loads(sent.value)
             for batch in batches:
                 for texts in pieces(batch["text"]):
-                    hits = sent.value.matches(texts)
-                    rows = [(texts.first + t, sent.value.ids[i], *value) for (t, i), value in hits.items()]
+                    hits = items.matches(texts)
+                    rows = [(texts.first + t, items.ids[i], *value) for (t, i), value in hits.items()]
                     text, item, value, at = zip(*rows) if rows else ((),) * 4
                     yield pa.RecordBatch.from_arrays(
                         [batch["doc_id"].take(pa.array(text, pa.int64())), pa.array(item, pa.int64()), pa.array(value, pa.float64()),
                          pa.array(at, pa.int64())], ["doc_id", "item_id", "similarity", "first_word"])
 
-        part = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, item_id bigint, similarity double, first_word bigint")
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
+        found.append(stored(docs.select("doc_id", "text").mapInArrow(run, schema), "leaks"))
+        sent.destroy()
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that hold no item, unchanged."""
-    for items in item_blocks(benchmark, percent):
-        sent = docs.sparkSession.sparkContext.broadcast(items)
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                clean = np.ones(batch.num_rows, bool)
-                for texts in pieces(batch["text"]):
-                    clean[[texts.first + t for t, _ in sent.value.matches(texts)]] = False
-                yield batch.filter(pa.array(clean))
-
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    digest = F.sha2("text", 256)
+    held = leaks(docs.select(digest.alias("doc_id"), "text"), benchmark, percent).select(F.col("doc_id").alias("_held")).distinct()
+    return docs.join(held, digest == F.col("_held"), "left_anti")

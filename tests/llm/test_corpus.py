@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import pickle
 import random
 import re
 
@@ -150,6 +151,13 @@ def test_leaks_do_not_depend_on_the_blocks(spark, monkeypatch):
     assert {r["doc_id"] for r in decontaminate.without_leaks(frame, bench).collect()} == {12, None}
 
 
+def test_blocks_of_items_are_sent_finished_and_bounded(spark, monkeypatch):
+    bench = spark.createDataFrame([(i, " ".join(words(30, i))) for i in range(40)], "item_id bigint, text string")
+    monkeypatch.setattr(decontaminate, "LETTERS_PER_BLOCK", 2000)
+    blocks = [pickle.loads(x) for x in decontaminate.item_blocks(bench, 80)]
+    assert sorted(i for x in blocks for i in x.ids) == list(range(40)) and max(len(x.ids) for x in blocks) < 40
+
+
 def test_fingerprints_within_the_radius_are_all_found():
     items = decontaminate.Items([1], [" ".join(words(28, 1))], 80)
     (size, (known, _, _)), = items.parts.items()
