@@ -18,9 +18,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.scan import rank_by_key
+
 LOG_SCHEMA = ("seq bigint, ts timestamp_ntz, filename string, filetype string, filesource string, "
               "filestatus string, summary_status string")
 
@@ -57,16 +59,16 @@ def append_catalogue(spark: SparkSession, root: str, rows: DataFrame) -> None:
     """Append catalogue rows (filename, filetype, filesource, filestatus,
     summary_status); seq and ts are assigned here, later writes get higher seq.
 
-    The batch holds one row per dataset touched, so numbering it in one
-    ordered window is bounded by the number of datasets in the batch.
+    The batch is numbered by name and status in range slices, so many tasks
+    share the numbering and the writing of a large one.
     """
     base = time.time_ns() // 1000 * 1024
-    w = Window.orderBy("filename", "filestatus")
-    out = rows.select(
-        (F.lit(base) + F.row_number().over(w)).cast("bigint").alias("seq"),
+    numbered = rank_by_key(rows, [], F.struct("filename", "filestatus"), "_place")
+    out = numbered.select(
+        (F.lit(base) + F.col("_place") + 1).cast("bigint").alias("seq"),
         F.localtimestamp().cast("timestamp_ntz").alias("ts"),
         "filename", "filetype", "filesource", "filestatus", "summary_status")
-    out.coalesce(1).write.mode("append").parquet(catalogue_path(root))
+    out.write.mode("append").parquet(catalogue_path(root))
 
 
 def catalogue_rows(names: DataFrame, status: str, summary_status: str = "not_summarized",

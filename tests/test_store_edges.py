@@ -72,6 +72,19 @@ def test_cleaning_and_deleting_end_records(spark, scratch):
     assert J.startup_cleanup(spark, t).count() == K.unfinished(log).count()
 
 
+def test_large_batches_of_records_are_numbered_by_many_tasks(spark, scratch):
+    names = spark.range(5000).select(F.format_string("n%05d", "id").alias("filename"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.append_catalogue(spark, scratch, store.catalogue_rows(names, "deleted"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    log = store.read_catalogue(spark, scratch)
+    assert len(log.inputFiles()) > 1
+    rows = sorted((r["seq"], r["filename"]) for r in log.collect())
+    assert [name for _, name in rows] == [f"n{i:05}" for i in range(5000)] and rows[-1][0] - rows[0][0] == 4999
+
+
 def test_registering_opens_records_and_ingests(spark, scratch):
     t = tables("sf0.001")
     answers = L.register(spark, read_table(spark, t, "dataset_log"), read_table(spark, t, "features"), scratch)
