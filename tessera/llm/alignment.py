@@ -193,7 +193,8 @@ def align(text: Column | str, byte_level: str, pieces: str) -> Column:
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         both = aligner(byte_level, pieces)
         for batch in batches:
-            yield pa.concat_arrays([both.align(texts) for texts in slices(batch)] or [both.align([])])
+            for texts in slices(batch):
+                yield both.align(texts)
 
     return aligned(text)
 

@@ -26,6 +26,9 @@ from tessera.llm.units import Memory, Runs, bounds, cut, slices
 #: Contractions, then letters, digits and marks with a blank before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Rows decoded at once.
+DECODED_ROWS = 500
+
 
 def byte_characters() -> dict[int, str]:
     """A character for every byte: visible Latin-1 stands for itself, the rest follows from U+0100 on."""
@@ -122,10 +125,9 @@ def encode(text: Column | str, vocabulary: str, split: str = SPLIT) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = codec(vocabulary, split)
         for batch in batches:
-            parts = [coder.encode(texts) for texts in slices(batch)]
-            ids = np.concatenate([p[0] for p in parts] or [np.zeros(0, np.int32)])
-            ends = bounds(np.concatenate([p[1] for p in parts] or [np.zeros(0, np.int64)]))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+            for texts in slices(batch):
+                ids, counts = coder.encode(texts)
+                yield pa.ListArray.from_arrays(pa.array(bounds(counts), pa.int32()), pa.array(ids))
 
     return ids_of(text)
 
@@ -139,7 +141,8 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = codec(vocabulary)
         for batch in batches:
-            counts = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
-            yield coder.decode(batch.flatten().to_numpy(zero_copy_only=False), bounds(counts)).cast(pa.binary())
+            for rows in (batch.slice(k, DECODED_ROWS) for k in range(0, len(batch), DECODED_ROWS)):
+                counts = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+                yield coder.decode(rows.flatten().to_numpy(zero_copy_only=False), bounds(counts)).cast(pa.binary())
 
     return bytes_of(ids)

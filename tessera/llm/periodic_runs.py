@@ -165,9 +165,9 @@ def collapse(text: Column | str) -> Column:
     @F.arrow_udf(f"struct<runs:{RUN_TYPE},collapsed:string>")
     def collapsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [row for piece in pieces(batch) for row in _collapse(piece)]
-            runs = pa.array([r for r, _ in rows], result.field("runs").type)
-            yield pa.StructArray.from_arrays([runs, pa.array([t for _, t in rows], pa.binary()).cast(pa.string())], fields=list(result))
+            for rows in (list(_collapse(piece)) for piece in pieces(batch)):
+                runs = pa.array([r for r, _ in rows], result.field("runs").type)
+                yield pa.StructArray.from_arrays([runs, pa.array([t for _, t in rows], pa.binary()).cast(pa.string())], fields=list(result))
 
     return collapsed(text)
 
