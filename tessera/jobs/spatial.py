@@ -11,6 +11,7 @@ from tessera.jobs.sql_parts import FEATURE_BOXES
 from tessera.operators import containment as C
 from tessera.operators import joins as J
 from tessera.operators import lookup as L
+from tessera.operators import intersects, nearest
 from tessera.tables import read_features, read_table
 
 DEFAULT_LEFT = "land_parcels"
@@ -55,6 +56,16 @@ def distance_join(spark: SparkSession, tables: str, a="traffic_incidents", b="st
     return J.distance_join(read_features(spark, tables), a, b, d)
 
 
+def nearest_features(spark: SparkSession, tables: str, a="traffic_incidents", b="street_trees", k: int = 3) -> DataFrame:
+    """The ``k`` nearest points of ``b`` for each point of ``a``, at any distance."""
+    return nearest.nearest_features(read_table(spark, tables, "features"), a, b, k)
+
+
+def intersects_join(spark: SparkSession, tables: str, left="road_segments", right="flood_zones") -> DataFrame:
+    """Distinct (left fid, right fid) of lines and polygons that share a point."""
+    return intersects.intersects_join(read_table(spark, tables, "features"), left, right)
+
+
 def point_in_polygon(spark: SparkSession, tables: str, points=DEFAULT_RIGHT,
                      polygons=DEFAULT_LEFT) -> DataFrame:
     """(point fid, polygon fid) with the point inside by the even-odd rule."""
@@ -143,6 +154,39 @@ join (select * from pts where dataset = 'street_trees') b
   on (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 0.0002::double * 0.0002::double
 """
 
+NEAREST_POINTS_SQL = f"""
+with {_POINTS.strip()},
+one as (select distinct on (fid) * from pts),
+far as (select a.fid a_fid, b.fid b_fid, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) distance
+        from one a join one b on a.dataset = 'traffic_incidents' and b.dataset = 'street_trees'),
+ranked as (select *, row_number() over (partition by a_fid order by distance, b_fid)::int rank from far)
+select a_fid, rank, b_fid, distance from ranked where rank <= 3
+"""
+
+#: Every edge against every edge whose box it meets, and every vertex against every ring around it.
+SHARED_POINT_PAIRS_SQL = """
+with shape as (
+  select distinct on (fid) fid, dataset, geom.type like '%Polygon' area, geom.parts parts from features
+  where dataset in ('road_segments', 'flood_zones') and (geom.type like '%Polygon' or geom.type like '%LineString')),
+part as (select * exclude (parts), unnest(parts) v from shape),
+usable as (select * from part where len(v) > 0 and list_bool_and(list_transform(v, lambda p: coalesce(isfinite(p.x) and isfinite(p.y), false)))),
+step as (select *, unnest(range(1, len(v) + 1)) i from usable),
+edge as (select row_number() over () id, fid, dataset, area, v[i].x x1, v[i].y y1, v[i % len(v) + 1].x x2, v[i % len(v) + 1].y y2, i = len(v) and not area closing from step),
+seg as (select *, least(x1, x2) x0, greatest(x1, x2) x9, least(y1, y2) y0, greatest(y1, y2) y9 from edge where not closing),
+met as (
+  select l.fid l, r.fid r from seg l join seg r on l.dataset = 'road_segments' and r.dataset = 'flood_zones'
+    and l.x0 <= r.x9 and r.x0 <= l.x9 and l.y0 <= r.y9 and r.y0 <= l.y9
+  where sign((l.x2 - l.x1) * (r.y1 - l.y1) - (l.y2 - l.y1) * (r.x1 - l.x1)) * sign((l.x2 - l.x1) * (r.y2 - l.y1) - (l.y2 - l.y1) * (r.x2 - l.x1)) <= 0
+    and sign((r.x2 - r.x1) * (l.y1 - r.y1) - (r.y2 - r.y1) * (l.x1 - r.x1)) * sign((r.x2 - r.x1) * (l.y2 - r.y1) - (r.y2 - r.y1) * (l.x2 - r.x1)) <= 0),
+inside as (
+  select p.dataset, p.fid, z.fid zone from edge p join seg z on z.area and p.dataset <> z.dataset and (z.y1 > p.y1) <> (z.y2 > p.y1)
+    and p.x1 < z.x1 + (z.x2 - z.x1) * (p.y1 - z.y1) / (z.y2 - z.y1)
+  group by p.id, p.dataset, p.fid, z.fid having count(*) % 2 = 1)
+select l left_fid, r right_fid from met
+union select fid, zone from inside where dataset = 'road_segments'
+union select zone, fid from inside where dataset = 'flood_zones'
+"""
+
 _EVEN_ODD = f"""
 with {_POINTS.strip()},
 polys as (select distinct on (fid) fid, geom from features

@@ -42,8 +42,11 @@ def ring_edges(polys: DataFrame) -> DataFrame:
 
 def point_in_polygon(features: DataFrame, points: str, polygons: str) -> DataFrame:
     """Distinct (point fid, polygon fid) with the point inside by even-odd."""
-    pts = point_rows(features, points)
-    polys = polygon_rows(features, polygons)
+    return points_inside(point_rows(features, points), polygon_rows(features, polygons))
+
+
+def points_inside(pts: DataFrame, polys: DataFrame) -> DataFrame:
+    """(point_fid, poly_fid) of points ``fid, x, y`` inside the rows of :func:`polygon_rows`; ``fid`` is unique in both."""
     pbox = pts.select("fid", "x", "y", F.col("x").alias("xmin"), F.col("y").alias("ymin"),
                       F.col("x").alias("xmax"), F.col("y").alias("ymax"))
     cand = box_pairs(pbox, polys, "fid", "fid", left_cols=("x", "y"))
