@@ -21,6 +21,11 @@ def publish_dataset(spark: SparkSession, tables: str) -> DataFrame:
                      work_dir(spark, "store"))
 
 
+def repair_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    """Every feature with its geometry mended, and what the mending did."""
+    return L.repair(spark, read_table(spark, tables, "features"), work_dir(spark, "store"))
+
+
 def catalogue_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue table kept current by merging the log in seq batches."""
     return L.merge_log_in_batches(spark, read_table(spark, tables, "dataset_log"), work_dir(spark, "store"))
