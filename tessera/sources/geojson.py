@@ -1,5 +1,9 @@
-"""GeoJSON in: one-Feature-per-line files (split across tasks) and whole
-FeatureCollection files (one document per file, so one task per file).
+"""GeoJSON in: one-Feature-per-line files and whole FeatureCollection files, both split across tasks.
+
+A collection is one JSON document.  Its features all begin alike, with
+``{"type":"Feature"`` in the spelling of the program that wrote them, so Spark's
+text reader can take that as the line separator and cut a large document there.
+Inside a JSON string the quotes are escaped, so text never looks like it.
 
 Both read with a declared schema; ``coordinates`` is taken as raw JSON text
 and parsed per geometry type with ``from_json``, then flattened to the
@@ -9,6 +13,9 @@ coordinate, which the writer uses for a non-finite value, reads back as NaN.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +79,45 @@ def read_geojson_lines(spark: SparkSession, paths) -> DataFrame:
                               dataset_from_path(F.input_file_name()).alias("dataset")))
 
 
+#: Bytes at the start of a collection in which its first feature is looked for.
+HEAD_BYTES = 1 << 16
+_OPENING = re.compile(r'\{\s*"type"\s*:\s*"Feature"')
+
+
+def _opening(spark: SparkSession, path: str) -> str | None:
+    """How features of this collection begin; null if the first one isn't near the start or begins otherwise."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(place)
+    try:
+        found = _OPENING.search(bytes(stream.readNBytes(HEAD_BYTES)).decode("utf-8", "ignore"))
+    finally:
+        stream.close()
+    return found and found[0]
+
+
+def _cut_collections(spark: SparkSession, paths: list[str], opening: str) -> DataFrame:
+    rows = spark.read.option("lineSep", opening).text(paths).select("value", dataset_from_path(F.input_file_name()).alias("dataset"))
+    # What stands before the first feature isn't one.  What follows a feature's closing brace is not read.
+    text = rows.where(F.col("value").rlike(r"^\s*[,}]")).select("dataset", F.concat(F.lit(opening), "value").alias("value"))
+    whole = F.from_json("value", "type string, geometry struct<type:string,coordinates:string>, properties string", {"mode": "FAILFAST"})
+    return text.select("dataset", whole.alias("w")).select(
+        F.struct("w.type", "w.geometry", F.from_json("w.properties", PROPERTIES).alias("properties")).alias("f"), "dataset")
+
+
 def read_feature_collections(spark: SparkSession, paths) -> DataFrame:
-    df = spark.read.schema(COLLECTION_SCHEMA).option("multiLine", True).json(paths)
-    rows = df.select(F.explode("features").alias("f"), dataset_from_path(F.input_file_name()).alias("dataset"))
-    return _flatten(rows)
+    """Features of FeatureCollection files; large files are read by many tasks.
+
+    A collection whose features don't begin with their type is read as a whole,
+    by one task.  A feature that holds another one among its properties fails
+    with a malformed record.
+    """
+    files = [r[0] for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    by_opening: dict[str | None, list[str]] = {}
+    for path in files:
+        by_opening.setdefault(_opening(spark, path), []).append(path)
+    whole = by_opening.pop(None, [])
+    parts = [_cut_collections(spark, own, opening) for opening, own in by_opening.items()]
+    if whole or not parts:
+        documents = spark.read.schema(COLLECTION_SCHEMA).option("multiLine", True).json(whole or paths)
+        parts.append(documents.select(F.explode("features").alias("f"), dataset_from_path(F.input_file_name()).alias("dataset")))
+    return reduce(DataFrame.unionByName, [_flatten(p) for p in parts])
