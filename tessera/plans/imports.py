@@ -25,7 +25,8 @@ from tessera.tables import FEATURE_SCHEMA
 
 log = logging.getLogger(__name__)
 
-PARALLEL_DATASETS = 16
+#: Datasets loaded at once; planning a shapefile read takes a Python process on the driver's machine.
+PARALLEL_DATASETS = 4
 #: Readers of a dataset's files by kind.  The one of shapefile sets finds them in the dataset's folder itself.
 READERS = {
     "shapefile": lambda spark, folder, paths: read_shapefiles(spark, folder),
