@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Units remembered at once by a task, and bytes of text handled at once.
-REMEMBERED, SLICE_BYTES = 500_000, 1 << 20
+REMEMBERED, SLICE_BYTES = 350_000, 1 << 20
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ").search
 _CUT = re.compile(r"(?<=\S) ").split
