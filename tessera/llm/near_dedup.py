@@ -11,9 +11,12 @@ shingles reaches the threshold.  The steps:
    The comparison reads the signatures batch by batch and stops once the
    posterior probability of reaching the threshold falls below
    ``miss_probability``; survivors are compared on their full sets.
-3. Buckets whose nodes are still in different components are compared whole:
-   tasks count the shared shingles of two blocks of nodes by matrix products
-   and return one link for each two components that have any.
+3. Where many nodes of a bucket stay outside its largest component, further
+   centres are taken from them, for as long as that joins a tenth of them.
+4. In buckets that still hold several components, those outside the largest are
+   compared with all others: tasks count the shared shingles of two blocks of
+   nodes by matrix products and return one link for each two components that
+   have any.  One stray node costs one comparison with each node of its bucket.
 
 A bucket holding a third of all documents is never gathered in a task nor
 expanded into pairs.
@@ -167,6 +170,41 @@ def _bridges(percent: int):
     return run
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups(node, component)`` after further links ``(a, b)`` between nodes."""
+    name = lambda side: groups.toDF(side, f"c{side}")
+    between = (links.join(name("a"), "a", "left").join(name("b"), "b", "left")
+               .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
+    more = components(between).toDF("component", "joined")
+    new = more.join(groups.select("node"), F.col("component") == F.col("node"), "left_anti")
+    return stored(groups.join(more, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+                  .unionByName(new.select(F.col("component").alias("node"), F.col("joined").alias("component"))), "groups")
+
+
+def _crowds(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes of buckets with their components; and per bucket with several, its largest component and the sizes of that and of the rest."""
+    placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("c"))
+    crowds = (sizes.groupBy("key").agg(F.max(F.struct("c", "component")).alias("m"), F.sum("c").alias("total"))
+              .select("key", F.col("m.component").alias("main"), F.col("m.c").alias("size"), (F.col("total") - F.col("m.c")).alias("rest")))
+    return placed, stored(crowds.where("rest > 0"), "crowds")
+
+
+def _meetings(placed: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Which two blocks ``(i, j)`` of a bucket each node is compared in.
+
+    Blocks of the largest component come first and never meet each other, so a
+    node of it is sent once for each block of the rest.
+    """
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+    cut = placed.join(crowds.select("key", "main", blocks("size").alias("first"), blocks("rest").alias("others")), "key")
+    turn, in_main = F.xxhash64("node"), F.col("component") == F.col("main")
+    own = F.when(in_main, F.pmod(turn, "first")).otherwise(F.col("first") + F.pmod(turn, "others")).cast("int")
+    other = F.explode(F.sequence(F.when(in_main, F.col("first")).otherwise(0), F.col("first") + F.col("others") - 1))
+    return cut.select("key", "node", "component", own.alias("own"), other.alias("other")).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
+
+
 def grouped(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability: float = 1e-6) -> DataFrame:
     """The answers of :func:`near_duplicates` with each row's ``row_key`` and ``group`` (null without words)."""
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -191,23 +229,28 @@ def grouped(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability
     first = stored(components(_links(stars, sets, percent, miss_probability, "star")), "first-components")
 
     # What two sets can share at most leaves out the shingles that only one document has.
-    placed = buckets.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = (placed.groupBy("key").agg(F.min("alone").alias("least"), F.min("component").alias("c0"), F.max("component").alias("c1"),
-                                           F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-                 .where("c0 <> c1").select("key", "least", "blocks"))
-    rest = (placed.join(open_keys, "key").where(100 * (F.col("n") - F.col("alone")) >= percent * (F.col("n") + F.col("least")))
-            .select("key", "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")))
-    # Every two blocks of a bucket meet in one task.
-    met = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
+    least = buckets.groupBy("key").agg(F.min("alone").alias("least"))
+    live = stored(buckets.join(least, "key").where(100 * (F.col("n") - F.col("alone")) >= percent * (F.col("n") + F.col("least"))),
+                  "live-buckets").drop("least")
+    groups, before = first, None
+    while True:
+        placed, crowds = _crowds(live, groups)
+        wide = crowds.where(F.col("rest") > BLOCK)
+        apart = wide.agg(F.sum("rest")).first()[0] or 0
+        if not apart or before and apart > 0.9 * before:
+            break
+        before = apart
+        open_nodes = placed.join(wide.select("key", "main"), "key")
+        centres = (open_nodes.where("component <> main").groupBy("key")
+                   .agg(F.min(F.struct((F.col("alone") / F.col("n")).alias("share"), "node", "component")).alias("c"))
+                   .select("key", F.col("c.node").alias("b"), F.col("c.component").alias("cb")))
+        stars = open_nodes.join(centres, "key").where("component <> cb").select(F.col("node").alias("a"), "b").distinct()
+        groups = _joined(groups, _links(stars, sets, percent, miss_probability, "further-star"))
+
+    met = _meetings(placed, crowds)
     late = stored(met.join(sets.select("node", "shingles"), "node").groupBy("key", "i", "j")
                   .applyInArrow(_bridges(percent), "a bigint, b bigint").distinct(), "bridges")
-    name = lambda side: first.toDF(side, f"c{side}")
-    bridges = (late.join(name("a"), "a", "left").join(name("b"), "b", "left")
-               .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
-    second = components(bridges).toDF("component", "joined")
-    groups = first.join(second, "component", "left").select("node", F.coalesce("joined", "component").alias("group")).unionByName(
-        second.join(first, second["component"] == first["node"], "left_anti").select(F.col("component").alias("node"), F.col("joined").alias("group")))
+    groups = _joined(groups, late).withColumnRenamed("component", "group")
 
     named = (marked.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"))
              .join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
@@ -217,6 +260,7 @@ def grouped(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "row_key", "group"))
 
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss_probability: float = 1e-6) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
 

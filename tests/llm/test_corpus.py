@@ -87,6 +87,21 @@ def test_crowded_bucket_of_variants(spark):
     test_near_duplicates_match_all_pairs(spark, made, 85)
 
 
+def test_further_centres_and_small_blocks_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 5)
+    test_crowded_bucket_of_variants(spark)
+
+
+def test_a_stray_node_costs_one_comparison_with_each_of_its_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    for size in (100, 1000):
+        buckets = spark.range(size + 1).selectExpr("1L as key", "id as node")
+        groups = spark.range(size).selectExpr("id as node", "0L as component")
+        met = near_dedup._meetings(*near_dedup._crowds(buckets, groups))
+        assert met.count() <= size + size / 10 + 2
+        assert met.where(f"node < {size}").count() == size
+
+
 def test_repeated_strings_match_brute_force(spark, texts):
     frame = docs(spark, texts)
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in frame.collect()]
