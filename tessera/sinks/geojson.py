@@ -134,5 +134,6 @@ def write_feature_collections(df: DataFrame, path: str, by: str = "dataset") ->
                         F.lit('{"type":"FeatureCollection","features":[').alias("value"))
     tail = names.select(by, F.lit(2).alias("_o"), none.alias("_k"), F.lit("]}").alias("value"))
     lines = head.unionByName(body).unionByName(tail)
-    (lines.repartition(by).sortWithinPartitions(by, "_o", "_k")
+    # The parts are already dealt by ``by``, each in pieces of its own; dealing by a hash of it brings them together.
+    (lines.repartition(F.xxhash64(by)).sortWithinPartitions(by, "_o", "_k")
      .select(by, "value").write.mode("overwrite").partitionBy(by).text(path))

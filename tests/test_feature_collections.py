@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tessera.sinks.geojson import write_feature_collections
 from tessera.sources.geojson import read_feature_collections
 
 
@@ -37,3 +38,23 @@ def test_other_orders_and_empty_collections(spark, tmp_path):
     (tmp_path / "usual.json").write_text(json.dumps({"features": [feature(3, "c"), {**feature(4, "d"), "geometry": None}], "type": "FeatureCollection"}))
     got = {r["fid"]: (r["dataset"], r["name"], r["geom"] is None) for r in read_feature_collections(spark, str(tmp_path)).collect()}
     assert got == {1: ("turned", "a", False), 2: ("turned", "b", False), 3: ("usual", "c", False), 4: ("usual", "d", True)}
+
+
+def test_a_large_collection_is_one_document(spark, tmp_path):
+    rows = spark.range(3000).selectExpr(
+        "id AS fid", "concat('d', id % 3) AS dataset", "'f' AS src_file", "cast(id AS int) AS rec_no",
+        "named_struct('type', 'Point', 'parts', array(array(named_struct('x', cast(id % 90 AS double), 'y', 0.5D)))) AS geom",
+        "repeat('n', 200) AS name", "'k' AS kind", "1 AS code", "0.5D AS measure", "true AS active", "timestamp_ntz'2026-01-01' AS updated_at", "'' AS note")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1000",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        write_feature_collections(rows, str(tmp_path / "out"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    documents = [json.loads(f.read_text()) for f in (tmp_path / "out").glob("dataset=*/*.txt")]
+    assert sorted(len(d["features"]) for d in documents) == [1000, 1000, 1000]
+    assert read_feature_collections(spark, str(tmp_path / "out")).count() == 3000
