@@ -1,6 +1,7 @@
 import pytest
 from tessera.jobs import spatial as S
 from tessera.operators import joins as J
+from tessera.operators import lookup as L
 
 from table_checks import assert_same_rows, tables
 
@@ -89,3 +90,19 @@ def test_click_lookup_matches_lookup_of_box_text(spark):
     nulls = boxes.where("xmin is null").select("click_id")
     assert bad.exceptAll(nulls).count() == 0 and nulls.exceptAll(bad).count() == 0
     assert clicks.where("status = 'found'").count() > 0
+
+
+def test_a_few_huge_boxes_keep_cells_small(spark):
+    small = spark.range(1000).selectExpr("id", "id * 0.01 AS xmin", "0D AS ymin", "id * 0.01 + 0.01 AS xmax", "0.01D AS ymax")
+    huge = spark.createDataFrame([(i, -180.0, -90.0, 180.0, 90.0) for i in range(100)], BOX_SCHEMA)
+    exponent, _, _ = J.grid_plan(small.unionByName(huge), small)
+    assert 2.0 ** exponent < 0.1
+
+
+def test_lookup_across_the_date_line_lists_a_feature_once(spark):
+    requests = spark.createDataFrame([(1, "d", "170,-10,190,10"), (1, "d", "170,-10,190,10"), (2, "d", "-5,-5,5,5")], "req_id bigint, dataset string, mbr string")
+    boxes = [(1, -180.0, 0.0, 180.0, 1.0), (1, -180.0, 0.0, 180.0, 1.0), (2, 175.0, 0.0, 176.0, 1.0), (3, -175.0, 0.0, -174.0, 1.0),
+             (4, 0.0, 0.0, 1.0, 1.0), (4, 1.0, 1.0, 2.0, 2.0), (5, 50.0, 0.0, 51.0, 1.0)]
+    features = spark.createDataFrame(boxes, BOX_SCHEMA.replace("id ", "fid ")).selectExpr("'d' AS dataset", "*")
+    got = sorted(tuple(r) for r in L.box_lookup_all(requests, features).collect())
+    assert got == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 4)]
